@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module) -> None:
+    """Serialize a module's functions with the UDFs that use them.
+
+    Python workers then need no installed copy of this package: the code of
+    the module travels inside each task's pickled closure.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
