@@ -27,7 +27,7 @@ def python_float_text(x: Column) -> Column:
     big_int = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp + 1 - n, F.lit(0))), F.lit(".0"))
     big_frac = F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, rest))
     mant_py = F.when(n == 1, digits).otherwise(F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."), digits.substr(F.lit(2), rest)))
-    exp_py = F.concat(F.when(exp < 0, F.lit("e-")).otherwise(F.lit("e+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    exp_py = F.concat(F.when(exp < 0, F.lit("e-")).otherwise(F.lit("e+")), F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")))
     laid = (
         F.when(~is_sci, body)
         .when((exp >= -4) & (exp < 0), small)
