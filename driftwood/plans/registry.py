@@ -103,3 +103,12 @@ def registry_list_query(spark: SparkSession, base_dir: str, limit: int = 50, exc
     ranked = ranked.withColumn("shown", F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint"))
     return ranked.select("rank", "feature_name", "feature_type", "version", "description", "created_at",
                          F.lit(total).cast("bigint").alias("total"), "shown")
+
+
+# DuckDB statement over ``feature_definitions`` for the default listing.
+REGISTRY_LIST_SQL = """
+WITH f AS (SELECT * FROM feature_definitions WHERE NOT starts_with(feature_name, 'emb_') ORDER BY feature_name LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY feature_name) AS INTEGER) AS rank, feature_name, feature_type, version, description,
+       created_at, (SELECT count(*) FROM feature_definitions) AS total, (SELECT count(*) FROM f) AS shown
+FROM f
+"""

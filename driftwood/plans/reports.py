@@ -221,3 +221,38 @@ def promotion_gate(candidates: DataFrame, promotions: DataFrame, floor: float =
 def promotion_gate_query(spark: SparkSession, base_dir: str, floor: float = DEFAULTS.promotion_floor) -> DataFrame:
     """Gate verdict for every tracked run against the model active when it started."""
     return promotion_gate(read_table(spark, base_dir, "model_runs"), read_table(spark, base_dir, "model_promotions"), floor)
+
+
+# DuckDB statements over the same tables that state what the views above return.
+DRIFT_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY checked_at DESC, id DESC) AS INTEGER) AS rank, id, checked_at, window_minutes,
+       n_samples, n_features_checked, n_features_drifted, max_psi, avg_psi, drift_detected, trigger_retraining
+FROM drift_reports ORDER BY checked_at DESC, id DESC LIMIT 20
+"""
+
+DRIFT_TIMELINE_SQL = """
+WITH top AS (SELECT * FROM drift_reports ORDER BY checked_at DESC, id DESC LIMIT 30)
+SELECT CAST(row_number() OVER (ORDER BY checked_at, id) AS INTEGER) AS position, id, checked_at,
+       CAST(round(CAST(max_psi AS DECIMAL(38,12)), 4) AS DOUBLE) AS max_psi,
+       CAST(round(CAST(avg_psi AS DECIMAL(38,12)), 4) AS DOUBLE) AS avg_psi, drift_detected
+FROM top
+"""
+
+RETRAINING_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY triggered_at DESC, id DESC) AS INTEGER) AS rank, id, triggered_at, trigger_reason,
+       samples_used, accuracy_before, accuracy_after,
+       coalesce(accuracy_after, 0.0) - coalesce(accuracy_before, 0.0) AS accuracy_delta, model_version, status
+FROM retraining_logs
+"""
+
+MODEL_VERSIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start_time_ms DESC, run_id ASC) AS INTEGER) AS rank, run_id,
+       coalesce(element_at(params, 'version')[1], 'unknown') AS version, coalesce(accuracy, 0.0) AS accuracy,
+       coalesce(n_train, 0) AS n_train, make_timestamp(start_time_ms * 1000) AS started_at, status
+FROM model_runs
+"""
+
+STORE_STATS_SQL = """
+SELECT (SELECT count(*) FROM feature_log) AS offline_rows, (SELECT count(*) FROM feature_definitions) AS registered_features,
+       (SELECT count(*) FROM retraining_logs) AS retraining_runs
+"""

@@ -193,3 +193,16 @@ def snapshot_store_query(spark: SparkSession, base_dir: str, version: str | None
     replacement = active_snapshot(snaps, promos, version)
     save_snapshot(replacement, root)
     return active_snapshot(load_snapshot(spark, root), promos, version).select(*SCHEMAS["snapshot_features"].fieldNames())
+
+
+# DuckDB statement over ``snapshot_features`` for the weighted reference samples.
+SNAPSHOT_REFERENCE_VALUES_SQL = """
+WITH b AS (
+  SELECT version, feature, histogram, bin_edges, unnest(generate_series(1, len(histogram))) AS i FROM snapshot_features
+)
+SELECT version, feature, CAST(i - 1 AS INTEGER) AS bin, (bin_edges[i] + bin_edges[i + 1]) / 2 AS value, histogram[i] AS weight
+FROM b WHERE histogram[i] > 0
+UNION ALL
+SELECT version, feature, -1 AS bin, mean AS value, CAST(1 AS BIGINT) AS weight
+FROM snapshot_features WHERE coalesce(list_sum(list_transform(histogram, lambda x: greatest(x, 0))), 0) = 0
+"""

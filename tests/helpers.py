@@ -1,5 +1,6 @@
 """Comparison helpers: run a SQL statement in DuckDB over the same Parquet tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -30,10 +31,12 @@ def _naive(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v).to_datetime64()
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
