@@ -160,7 +160,7 @@ def drift_results(snap: DataFrame, live: DataFrame) -> DataFrame:
 def drift_report_query(spark: SparkSession, base_dir: str, as_of=None, window_minutes: int = 60, version: str | None = None) -> DataFrame:
     """Per-feature drift of the trailing window against the active snapshot's histogram.
 
-    Warning: the reference is rebuilt from bin midpoints, which differ from the
+    Warning: the reference sample is rebuilt from bin midpoints, which differ from the
     raw training values, so unchanged data can look drifted. Fewer than 30 rows
     in the window, or no snapshot, give zero rows.
     """
