@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, exp
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from driftwood.llm.text import Words, mix, rolling, words_of
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
+BROADCAST_MEMBERS = 1_000_000
 LONGEST = 2**40
 
 
@@ -57,6 +58,8 @@ class KeyPlan:
         while self.classes[-1] < LONGEST:
             self.classes.append(max(largest, self.classes[-1]) + 1)
             largest = (self.classes[-1] - 1) * 100 // percent
+        self.parts = [self._differences(c - 1) + 2 + self._differences(c - 1) // 20 for c in self.classes[1:]]
+        self.fullness = [self._fullness(c, parts) for c, parts in zip(self.classes, self.parts)]
 
     def missing(self, size: int) -> int:
         """How many elements of a set of this size a partner may lack."""
@@ -69,6 +72,23 @@ class KeyPlan:
         """How many elements may be in one set only, if the smaller set has this size."""
         return (100 - self.percent) * size // self.percent
 
+    def _fullness(self, size: int, parts: int) -> int:
+        """How many elements a part must hold to give a key.
+
+        Unlike sets often agree in a part that holds one common phrase. Similar
+        sets agree in about a third of the parts or more; the bar is as high as it
+        can be while the chance that it hides all of those stays under 1 in 10**9.
+        """
+        mean, bar = size / parts, 1
+        term = below = exp(-mean)
+        while bar < 4:
+            term *= mean / bar
+            below += term
+            if below ** (parts / 3) >= 1e-9:
+                break
+            bar += 1
+        return bar
+
     def subset_keys(self, elements: np.ndarray) -> np.ndarray:
         """Keys of a small set, or of one that may be partner of a small set."""
         size = len(elements)
@@ -89,16 +109,16 @@ class KeyPlan:
             if not len(chosen):
                 continue
             scheme = own[chosen] - lower
-            differences = np.array([self._differences(self.classes[s + 1] - 1) for s in scheme], dtype=np.int64)
-            parts = (differences + 2 + differences // 20).astype(np.uint64)
+            parts = np.array(self.parts, dtype=np.uint64)[scheme]
             elements, counts = np.concatenate([sets[i] for i in chosen]), sizes[chosen]
             owner = np.repeat(np.arange(len(chosen)), counts)
             # Elements are sorted, so those of a part are side by side.
             part = ((elements >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
             begins = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))))
             place = part[begins] + (scheme[owner[begins]].astype(np.uint64) << np.uint64(40))
-            keys.append(mix(np.add.reduceat(mix(elements), begins) ^ mix(place + np.uint64(1))))
-            owners.append(chosen[owner[begins]])
+            full = np.diff(np.append(begins, len(elements))) >= np.array(self.fullness)[scheme[owner[begins]]]
+            keys.append(mix(np.add.reduceat(mix(elements), begins) ^ mix(place + np.uint64(1)))[full])
+            owners.append(chosen[owner[begins]][full])
         return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
@@ -199,6 +219,8 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = stored(members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "families")
+    # Few enough members (24 bytes each) go to the texts; otherwise both sides are shuffled.
+    near = F.broadcast(members) if members.count() <= BROADCAST_MEMBERS else members
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +237,7 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     others = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
     links = (
         _documents(documents)
-        .join(members.select("doc_id", "family", "blocks", "block"), "doc_id")
+        .join(near.select("doc_id", "family", "blocks", "block"), "doc_id")
         .mapInArrow(sets, "doc_id long, shingles binary, family long, blocks int, block int")
         .withColumn("other", others)
         .groupBy("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))

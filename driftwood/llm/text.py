@@ -16,6 +16,8 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = _SPACE.copy()
+_MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
@@ -60,9 +62,9 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
 class Words:
     """The words of some rows: hashes in order, where each row begins, and byte positions."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, drop_marks: bool = False):
         self.data, self.offsets = data, offsets
-        inside = ~_SPACE[data]
+        inside = ~(_MARKS if drop_marks else _SPACE)[data]
         before = np.zeros(len(data), dtype=bool)
         before[1:] = inside[:-1]
         begins = offsets[:-1][np.diff(offsets) > 0]
@@ -88,11 +90,14 @@ class Words:
         return len(self.offsets) - 1
 
 
-def words_of(column: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """The column's words in slices of bounded size: first row, end row, words."""
+def words_of(column: pa.Array, fold_case: bool = False, drop_marks: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """The column's words in slices of bounded size: first row, end row, words.
+
+    ``fold_case`` lowers ASCII letters; ``drop_marks`` takes ASCII punctuation for space.
+    """
     data, offsets = text_bytes(column)
     for first, stop in row_slices(offsets):
-        yield first, stop, Words(data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first], fold_case)
+        yield first, stop, Words(data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first], fold_case, drop_marks)
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
