@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored
 
 
+def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that links lead to, for each row of a small square matrix of links."""
+    low, before = ids, None
+    while before is None or (low != before).any():
+        before = low
+        low = np.minimum(low, np.where(linked, low[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+    return low
+
+
 def _checksum(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
 

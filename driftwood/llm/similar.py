@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from driftwood.llm.components import connected_components
+from driftwood.llm.components import connected_components, smallest_reachable
 from driftwood.llm.storage import stored, table
 from driftwood.llm.text import Words, mix, rolling, words_of
 
@@ -189,11 +189,7 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
         lists[owner[low:high], column[low:high] - start] = 1
         shared += lists @ lists.T
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    low, before = ids.copy(), None
-    while before is None or (low != before).any():
-        before = low
-        low = np.array([before[row].min() if row.any() else own for row, own in zip(linked, before)])
-    return [(int(a), int(b)) for a, b in zip(ids, low) if a != b]
+    return [(int(a), int(b)) for a, b in zip(ids, smallest_reachable(linked, ids)) if a != b]
 
 
 def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
