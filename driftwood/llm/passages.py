@@ -72,7 +72,7 @@ def _phrases(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(candidates: DataFrame, window: int) -> DataFrame:
-    """The windows whose phrase recurs: window (a hash), doc_id, place (the first word's number)."""
+    """The windows whose phrase recurs: window (a hash), doc_id, places (its first words' numbers)."""
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,16 +82,22 @@ def _windows(candidates: DataFrame, window: int) -> DataFrame:
                 for number, (begin, end) in enumerate(zip(words.rows[:-1], words.rows[1:])):
                     recurring = batch.column(2)[first + number].values.to_numpy().view(np.uint64)
                     places = np.flatnonzero(np.isin(phrases[begin : max(end - window + 1, begin)], recurring))
-                    columns = [hashes[begin + places].view(np.int64), np.full(len(places), ids[first + number]), places.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "place"])
+                    # A run of one repeated word is the same window over and over.
+                    order = np.argsort(hashes[begin + places], kind="stable")
+                    own = hashes[begin + places[order]]
+                    cuts = np.flatnonzero(np.append(own[1:] != own[:-1], True)) + 1 if len(own) else np.zeros(0, dtype=np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(places[order], pa.int32()))
+                    columns = [pa.array(own[cuts - 1].view(np.int64)), pa.array(np.full(len(cuts), ids[first + number])), lists]
+                    yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "places"])
 
-    return candidates.mapInArrow(list_windows, "window long, doc_id long, place int")
+    return candidates.mapInArrow(list_windows, "window long, doc_id long, places array<int>")
 
 
 def _covering(windows: DataFrame, window: int) -> DataFrame:
     """Windows that start in a smaller doc_id too, as few as cover the same words: doc_id, places, firsts."""
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     known = windows.join(firsts.select("window", "first"), "window").where("doc_id > first")
+    known = known.select("doc_id", "first", F.explode("places").alias("place"))
     near = Window.partitionBy("doc_id").orderBy("place")
     inner = (F.lag("place").over(near) == F.col("place") - 1) & (F.lead("place").over(near) == F.col("place") + 1)
     needed = known.withColumn("inner", F.coalesce(inner, F.lit(False))).where(~F.col("inner") | (F.col("place") % window == 0))
