@@ -11,13 +11,14 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import stored, table
 from driftwood.session import scratch_path
 
 LEAST_REVISIT_BYTES = 1000
+BROADCAST_REVISITS = 500_000
 RECORD = "record_id string, type string, concurrent_to string, refers_to string, uri string, date string, digest string, head string, fields map<string,string>, payload_bytes long, payload_sha1 string, payload binary"
 
 
@@ -39,30 +40,32 @@ def write_captures(pages: DataFrame, path: str) -> None:
 
     Of rows with equal payloads of 1000 bytes or more, the one with the largest
     page_id is a response and the others revisit it. A null html is an empty payload.
+    A row that is there twice is written and read back twice.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    # Rows that repeat a page_id are captures of their own.
-    pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("copy", F.row_number().over(Window.partitionBy("page_id").orderBy("digest")))
-    large = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", "copy", "digest")
-    originals = large.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("original"))
-    revisits = large.join(originals, "digest").where("page_id <> original.page_id").select("page_id", "copy", "original")
-    pages = pages.join(revisits, ["page_id", "copy"], "left")
-
-    own, revisit = _record_id(F.lit("response"), F.col("page_id"), F.col("copy")), F.col("original").isNotNull()
-    refers = F.when(revisit, _record_id(F.lit("response"), F.col("original.page_id"), F.col("original.copy")))
+    pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    large = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
+    originals = large.groupBy("digest").agg(F.max("page_id").alias("original"))
+    revisits = stored(large.join(originals, "digest").where("page_id <> original").distinct(), "revisits")
+    # 60 bytes a row; if there are too many of them, both sides are shuffled.
+    revisits = F.broadcast(revisits) if revisits.count() <= BROADCAST_REVISITS else revisits
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
+
+    own, revisit = _record_id(F.lit("response"), F.col("page_id"), F.col("digest")), F.col("original").isNotNull()
+    refers = F.when(revisit, _record_id(F.lit("response"), F.col("original"), F.col("digest")))
     date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     head = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
     request = F.concat(F.lit("GET "), F.regexp_replace(F.coalesce("url", F.lit("/")), "\\s", "%20"), F.lit(" HTTP/1.1\r\n\r\n"))
     shared = {"Date": date, "Target_URI": F.col("url")}
     records = F.array(
-        _record(F.lit("request"), _record_id(F.lit("request"), F.col("page_id"), F.col("copy")), "application/http;msgtype=request", request, Concurrent_To=own, **shared),
+        _record(F.lit("request"), _record_id(F.lit("request"), F.col("page_id"), F.col("digest")), "application/http;msgtype=request", request, Concurrent_To=own, **shared),
         _record(
             F.when(revisit, "revisit").otherwise("response"), own, "application/http;msgtype=response",
             F.concat(head, F.when(revisit, "").otherwise(F.col("html"))),
             Payload_Digest=F.concat(F.lit("sha1:"), "digest"), Refers_To=refers,
             Profile=F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), **shared,
         ),
-        _record(F.lit("metadata"), _record_id(F.lit("metadata"), F.col("page_id"), F.col("copy")), "application/warc-fields", F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), Concurrent_To=own, **shared),
+        _record(F.lit("metadata"), _record_id(F.lit("metadata"), F.col("page_id"), F.col("digest")), "application/warc-fields", F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), Concurrent_To=own, **shared),
     )
     # A record ends with two line ends, which the text writer puts after each row.
     pages.select(F.explode(records)).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
@@ -131,15 +134,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row for each response or revisit: capture_id, response (its record), requests and metadata (lists of records).
 
-    Records that name no response, or one that isn't there, are left out.
+    Records that name no response, or one that isn't there, are left out. Without
+    a payload column in ``records``, responses have none either.
     """
-    part = F.struct("record_id", "uri", "date", "head", "fields")
-    others = records.where("type in ('request', 'metadata') and concurrent_to is not null").groupBy(F.col("concurrent_to").alias("capture_id")).agg(
-        F.collect_list(F.when(F.col("type") == "request", part)).alias("requests"), F.collect_list(F.when(F.col("type") == "metadata", part)).alias("metadata")
+    names = ["type", "uri", "date", "head", "fields", "refers_to", "digest", "payload_bytes", "payload_sha1", "payload"]
+    response, part = F.struct(*[c for c in names if c in records.columns]), F.struct("record_id", "uri", "date", "head", "fields")
+    kinds = {"responses": F.col("type").isin("response", "revisit"), "requests": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
+    joined = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+        *[F.collect_list(F.when(chosen, response if name == "responses" else part)).alias(name) for name, chosen in kinds.items()]
     )
-    responses = records.where("type in ('response', 'revisit')")
-    kept = F.struct("type", "uri", "date", "head", "fields", "refers_to", "digest", "payload_bytes", "payload_sha1", "payload")
-    return responses.select(F.col("record_id").alias("capture_id"), kept.alias("response")).join(others, "capture_id", "left")
+    return joined.select("capture_id", F.explode("responses").alias("response"), "requests", "metadata")
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
@@ -152,12 +156,12 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     path = scratch_path(spark, "archives")
     write_captures(pages, path)
     captures = stored(
-        assemble_captures(read_records(spark, path)).select(
+        assemble_captures(read_records(spark, path).drop("payload")).select(
             "capture_id", F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), F.col("response.type").alias("record_type"),
             "response.payload_bytes", "response.payload_sha1", F.regexp_replace("response.digest", "^sha1:", "").alias("digest"), "response.refers_to", F.col("response.uri").alias("url"),
         ), "captures",
     )
-    originals = captures.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("original"), F.col("payload_bytes").alias("original_bytes"))
+    originals = captures.where("record_type = 'response'").groupBy(F.col("capture_id").alias("refers_to")).agg(F.min("page_id").alias("original"), F.min("payload_bytes").alias("original_bytes"))
     revisit = F.col("record_type") == "revisit"
     return captures.join(originals, "refers_to", "left").select(
         "page_id", F.when(revisit, F.col("original_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
