@@ -29,7 +29,7 @@ from driftwood.session import scratch_path
 MAGIC = b"WAVM0001"
 SHARD_TOKENS = 4_000_000
 END_ID = 2
-PIECES_KEPT = 600_000
+PIECES_KEPT = 1_200_000
 _CUT = re.compile(r" (?=\S)")
 
 
@@ -59,31 +59,37 @@ class PieceEncoder:
         self.begins = np.zeros(1, dtype=np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in long strings and part the ids by the pieces' bytes."""
-        joined = ["".join(pieces[i : i + 500]) for i in range(0, len(pieces), 500)]
+        """Encode new pieces, each after a space, in long strings and part the ids by the pieces' bytes."""
+        joined = [" " + " ".join(pieces[i : i + 500]) for i in range(0, len(pieces), 500)]
         encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, dtype=self.dtype) for e in encoded])
         ends = np.cumsum(self.lengths[ids])
-        sizes = np.fromiter((len(p.encode()) for p in pieces), dtype=np.int64, count=len(pieces))
+        sizes = np.fromiter((len(p.encode()) + 1 for p in pieces), dtype=np.int64, count=len(pieces))
         stops = np.searchsorted(ends, np.cumsum(sizes), side="left") + 1
         self.known.update(zip(pieces, range(len(self.begins) - 1, len(self.begins) - 1 + len(pieces))))
         self.begins = np.concatenate([self.begins, stops + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
 
+    def _cut(self, texts: list[str]) -> tuple[list[str], list[str], list[int], list[str]]:
+        """Each text's beginning, all pieces after a space, the texts' numbers of pieces, and the new ones."""
+        for split in (lambda text: text.split(" "), _CUT.split):
+            heads, pieces, counts = [], [], []
+            for text in texts:
+                own = split(text)
+                heads.append(own[0])
+                counts.append(len(own))
+                pieces += own[1:]
+            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+            # A space before white space is no place to cut; such texts need the slower pattern.
+            if not any(p[:1].isspace() or not p for p in new):
+                break
+        return heads, pieces, counts, new
+
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each text, and each text's count."""
         if len(self.known) > self.pieces_kept:
             self._forget()
-        pieces, counts, heads = [], [], []
-        for text in texts:
-            own = text.split(" ")
-            if "" in own or "\n" in text or "\t" in text or not text.isprintable():
-                own = _CUT.split(text)
-            heads.append(own[0])
-            pieces += own[1:]
-            counts.append(len(own))
-        pieces = [" " + piece for piece in pieces]
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        heads, pieces, counts, new = self._cut(texts)
         if new:
             self._learn(new)
         counts = np.array(counts, dtype=np.int64)
