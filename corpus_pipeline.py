@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftwood.llm import contamination, language, mixture, similar, tokens
 from driftwood.llm.storage import ship_code, stored, table
 
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
