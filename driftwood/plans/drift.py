@@ -26,7 +26,7 @@ NO_SNAPSHOT_ERROR = "no snapshot"
 def feature_values(feature_log: DataFrame, start=None, end=None, names=TRAINING_FEATURES) -> DataFrame:
     """Long form ``(id, entity_id, timestamp, feature, value)`` of numeric feature values.
 
-    Absent keys, JSON null, NaN, text (even numeric text) and booleans give no row.
+    Absent keys, JSON null, NaN, infinity, text (even numeric text) and booleans give no row.
     """
     log = feature_log
     if start is not None:
@@ -36,7 +36,7 @@ def feature_values(feature_log: DataFrame, start=None, end=None, names=TRAINING_
     parsed = log.select("id", "entity_id", "timestamp", parse_features("features_json", names).alias("f"))
     pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"f.{n}").alias("value")) for n in names])
     return parsed.select("id", "entity_id", "timestamp", F.inline(pairs)).filter(
-        F.col("value").isNotNull() & ~F.isnan("value")
+        F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
     )
 
 

@@ -21,7 +21,9 @@ def infer_definitions(names: DataFrame) -> DataFrame:
 
 def logged_feature_names(feature_log: DataFrame) -> DataFrame:
     """Distinct top-level keys of the logged vectors, metadata keys excluded."""
-    keys = feature_log.select(F.explode(F.json_object_keys("features_json")).alias("feature_name"))
+    # NaN and infinity are no JSON, and one of them would hide all keys of its vector.
+    strict = F.regexp_replace("features_json", r"(:\s*)(?:NaN|[-+]?Infinity)\b", "$1null")
+    keys = feature_log.select(F.explode(F.json_object_keys(strict)).alias("feature_name"))
     return keys.filter(~F.col("feature_name").isin(*METADATA_KEYS)).distinct()
 
 
