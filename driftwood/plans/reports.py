@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.config import DEFAULTS
+from driftwood.config import DEFAULTS, TRAINING_FEATURES
 from driftwood.functions.columns import round_half_up
 from driftwood.plans.drift import REPORT_JSON_SCHEMA, report_features
 from driftwood.plans.snapshot import active_version
@@ -256,3 +256,34 @@ STORE_STATS_SQL = """
 SELECT (SELECT count(*) FROM feature_log) AS offline_rows, (SELECT count(*) FROM feature_definitions) AS registered_features,
        (SELECT count(*) FROM retraining_logs) AS retraining_runs
 """
+
+
+def feature_quality(feature_log: DataFrame) -> DataFrame:
+    """Per UTC day and training feature: how many logged vectors have a usable value, or why they have none.
+
+    A value is absent (no such key, or the vector is no JSON object), null,
+    unusable (not a number, or not a finite one) or usable.
+    """
+    # NaN and infinity are no JSON; as text they count as unusable without hiding the vector's other features.
+    strict = F.regexp_replace("features_json", r"(:\s*)(NaN|[-+]?Infinity)\b", '$1"$2"')
+    parsed = feature_log.select(F.to_date("timestamp").alias("day"), F.try_parse_json(strict).alias("vector"))
+    value = lambda name: F.try_variant_get("vector", f"$.{name}", "variant")
+    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.schema_of_variant(value(n)).alias("kind"), F.try_variant_get("vector", f"$.{n}", "double").alias("value")) for n in TRAINING_FEATURES])
+    rows = parsed.select("day", F.inline(pairs))
+    number = F.col("kind").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)") & (F.abs("value") < float("inf"))
+    rows = rows.withColumn("usable", F.coalesce(number, F.lit(False)))
+    usable = F.when(F.col("usable"), F.col("value"))
+    return rows.groupBy("day", "feature").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("kind").isNull()).alias("n_absent"),
+        F.count_if(F.coalesce(F.col("kind") == "VOID", F.lit(False))).alias("n_null"),
+        F.count_if(F.col("kind").isNotNull() & (F.col("kind") != "VOID") & ~F.col("usable")).alias("n_unusable"),
+        F.count_if("usable").alias("n_usable"),
+        F.avg(usable).alias("mean"),
+        F.avg((usable == 0).cast("double")).alias("zero_share"),
+    )
+
+
+def feature_quality_daily_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily quality of every training feature in the whole log."""
+    return feature_quality(read_table(spark, base_dir, "feature_log"))
