@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +31,9 @@ MAGIC = b"WAVM0001"
 SHARD_TOKENS = 4_000_000
 END_ID = 2
 PIECES_KEPT = 1_200_000
+BATCH_BYTES = 4_000_000
 _CUT = re.compile(r" (?=\S)")
+_NO_CUT = r" ([\s\v\x1c-\x1f\x{85}\p{Z}]|$)"
 
 
 class PieceEncoder:
@@ -41,6 +44,8 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str, pieces_kept: int = PIECES_KEPT):
+        # Spark runs a task on each core already; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -70,37 +75,41 @@ class PieceEncoder:
         self.begins = np.concatenate([self.begins, stops + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _cut(self, texts: list[str]) -> tuple[list[str], list[str], list[int], list[str]]:
-        """Each text's beginning, all pieces after a space, the texts' numbers of pieces, and the new ones."""
-        for split in (lambda text: text.split(" "), _CUT.split):
-            heads, pieces, counts = [], [], []
-            for text in texts:
-                own = split(text)
-                heads.append(own[0])
-                counts.append(len(own))
-                pieces += own[1:]
-            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-            # A space before white space is no place to cut; such texts need the slower pattern.
-            if not any(p[:1].isspace() or not p for p in new):
-                break
-        return heads, pieces, counts, new
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's pieces: its beginning, then what follows each space before a visible character."""
+        cut = pc.split_pattern(texts, " ")
+        # A space before white space is no place to cut; such texts need the slower pattern.
+        rows = np.flatnonzero(pc.match_substring_regex(texts, _NO_CUT).to_numpy(zero_copy_only=False))
+        if len(rows):
+            order = np.arange(len(texts))
+            order[rows] = len(texts) + np.arange(len(rows))
+            mended = pa.array([_CUT.split(t) for t in texts.take(pa.array(rows)).to_pylist()], cut.type)
+            cut = pa.concat_arrays([cut, mended]).take(pa.array(order))
+        return cut
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each text, and each text's count."""
         if len(self.known) > self.pieces_kept:
             self._forget()
-        heads, pieces, counts, new = self._cut(texts)
+        cut = self._cut(texts)
+        offsets = cut.offsets.to_numpy()
+        firsts = offsets[:-1] - offsets[0]
+        flat = cut.flatten()
+        # Heads have no space before them, so they aren't cut from a longer string but encoded alone.
+        heads = self.tokenizer.encode_batch_fast(flat.take(pa.array(firsts)).to_pylist(), add_special_tokens=False)
+        head_ids = [np.array(e.ids, dtype=self.dtype) for e in heads]
+        later = np.ones(len(flat), dtype=bool)
+        later[firsts] = False
+        pieces = flat.filter(pa.array(later)).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self.known]
         if new:
             self._learn(new)
-        counts = np.array(counts, dtype=np.int64)
-        firsts = np.cumsum(counts) - counts
-        # Heads have no space before them, so they aren't cut from a longer string but encoded alone.
-        head_ids = [np.array(e.ids, dtype=self.dtype) for e in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
-        numbers = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))[pieces.indices.to_numpy()]
         sizes = self.begins[numbers + 1] - self.begins[numbers]
         total = np.cumsum(np.append(0, sizes))
         body = self.ids[np.repeat(self.begins[numbers] - total[:-1], sizes) + np.arange(total[-1])]
-        cuts = total[np.append(firsts - np.arange(len(texts)), len(pieces))]
+        cuts = total[np.append(firsts - np.arange(len(texts)), len(numbers))]
         end = np.array([end_id], dtype=self.dtype)
         parts = [x for i, head in enumerate(head_ids) for x in (head, body[cuts[i] : cuts[i + 1]], end)]
         lengths = np.diff(cuts) + np.fromiter(map(len, head_ids), dtype=np.int64, count=len(texts)) + 1
@@ -121,13 +130,12 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int = EN
         _ENCODERS[tokenizer_path] = encoder
         width = np.dtype(encoder.dtype).itemsize
         for batch in batches:
-            texts, at = batch.column(1), 0
+            texts, at = pc.fill_null(batch.column(1), ""), 0
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
             while at < len(texts):
-                some, size = [], 0
-                while at < len(texts) and size < 2_000_000:
-                    some.append(texts[at].as_py() or "")
-                    size += len(some[-1])
-                    at += 1
+                stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES)) + 1
+                some = texts[at:stop]
+                at += len(some)
                 ids, lengths = encoder.encode(some, end_id)
                 offsets = np.append(0, np.cumsum(lengths) * width).astype(np.int32)
                 binary = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
