@@ -125,3 +125,14 @@ def test_mixture_keeps_to_budgets(spark):
     assert 0.9 * total <= sum(r.mix_tokens for r in drawn) <= total
     assert max(Counter((r.doc_id, r.mix_epoch) for r in drawn).values()) == 1 and {r.mix_epoch for r in drawn} == {0, 1}
     assert mixture.mix_sources(documents.limit(0)).count() == 0
+
+
+def test_pieces_give_the_same_ids_as_whole_texts():
+    encoder = tokens.PieceEncoder(TOKENIZER)
+    # Made up for the test: odd white space around the places where texts are cut.
+    texts = ["plain words, again words", "", " ", "  two  spaces ", "line \n end \n", "wide　 　space", "no   break", " \x1c\x85 odd", "it's  'quoted' "]
+    for _ in range(2):
+        ids, lengths = encoder.encode(pa.array(texts), tokens.END_ID)
+        stops = np.cumsum(lengths)
+        for text, begin, stop in zip(texts, stops - lengths, stops):
+            assert ids[begin:stop].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [tokens.END_ID]
