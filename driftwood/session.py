@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,18 +38,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must be set to shared storage. Only when it is unset, as
-    in local tests, a fresh folder under the system temp directory is used.
+    On a cluster this must be set to shared storage. Only a local session may
+    leave it unset and gets a new folder under the system's temp directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="driftwood-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="driftwood-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
