@@ -69,13 +69,29 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 def test_context_tree_is_a_distribution():
     data = np.frombuffer(b"abracadabra abracad abra cadabra " * 5, dtype=np.uint8)
-    runs = scoring.byte_runs(data, np.array([0, 60, len(data)])).astype(np.int64)
-    assert len(runs) == len(data) + 2
-    rows = np.array([(d, (r >> 8) & ((1 << 8 * d) - 1), r & 255, 1) for r in runs.tolist() for d in range(5)])
-    tree = scoring.ContextTree(*rows.T)
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-5)
-    whole = tree.score(data, np.array([0, len(data)]))[0]
-    assert -whole * math.log2(10) < 2 * len(data)
+    seen = scoring.byte_runs(data, np.array([0, 60, len(data)]))
+    assert len(seen) == len(data) + 2
+    contexts = np.append(seen, scoring.byte_runs(np.frombuffer(b"abrxyz", dtype=np.uint8), np.array([0, 6]))) & np.uint64((1 << 8 * scoring.DEPTH) - 1)
+    following = np.arange(256, dtype=np.uint64) << np.uint64(8 * scoring.DEPTH)
+    runs = np.unique(np.unique(contexts)[:, None] | following)
+    counts = np.bincount(np.searchsorted(runs, seen), minlength=len(runs))
+    chances, shorter = scoring.branch_chances(runs, counts)
+    log10 = scoring.TreeTop(shorter).log10(runs, chances)
+    sums = np.zeros(len(np.unique(contexts)))
+    np.add.at(sums, np.searchsorted(np.unique(contexts), runs & np.uint64((1 << 8 * scoring.DEPTH) - 1)), 10.0**log10)
+    assert np.allclose(sums, 1, atol=1e-5)
+    assert -(log10 * counts).sum() * math.log2(10) < 2 * len(data)
+
+
+def test_rare_contexts_are_kept(spark):
+    random.seed(6)
+    learnt = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2]
+    known, new = [i for i in range(100) if i not in learnt][:2]
+    names = ["".join(random.choices("abcdefgh", k=6)) for _ in range(40)]
+    rows = [(i, " ".join(random.choices(names, k=300))) for i in learnt[2:]]
+    rows += [(i, "0123456789") for i in (*learnt[:2], known)] + [(new, "0864297531")]
+    scores = {r.doc_id: r.score for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[known] > scores[new] + 10
 
 
 def test_word_scores(spark):
