@@ -4,15 +4,16 @@ The join treats sets by size. Two similar sets share all but a few elements. A
 small set therefore gives one key for each subset it may share with a partner.
 A large set has too many of those: it is cut into parts by the elements' hashes,
 one part more than there may be differences, so that two similar sets agree in
-at least one part. Sets that share a key form a family, and inside a family
+at least one part. In a set of few elements that part may be empty, so such sets are cut
+in several independent ways. Sets that share a key form a family, and inside a family
 inverted lists from shingles to sets count the exact overlaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
-from math import comb, exp
+from itertools import combinations, product
+from math import ceil, comb, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,30 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 BROADCAST_MEMBERS = 1_000_000
 LONGEST = 2**40
+MISSED = 1e-9
+#: Beyond this size one way to cut a set is enough.
+FEW_ELEMENTS = 120
+
+
+def miss_chance(parts: int, differences: int, shared: int, fullness: int) -> float:
+    """The chance that two sets, cut into parts by hash, agree in no part of ``fullness`` elements or more."""
+    touched = np.zeros(parts + 1)
+    touched[0] = 1
+    for _ in range(differences):
+        touched[1:] = touched[1:] * np.arange(1, parts + 1) / parts + touched[:-1] * np.arange(parts, 0, -1) / parts
+        touched[0] = 0
+    # Ways to fill the untouched parts with too few elements each, the rest being in touched ones.
+    fill, chance = np.ones(1), 0.0
+    few = np.exp([-lgamma(n + 1) for n in range(fullness)])
+    for untouched in range(parts + 1):
+        if touched[parts - untouched]:
+            for inside, ways in enumerate(fill[: shared + 1]):
+                rest = shared - inside
+                if ways and (untouched < parts or not rest):
+                    placed = lgamma(shared + 1) - lgamma(rest + 1) - shared * log(parts) + (rest * log(parts - untouched) if rest else 0)
+                    chance += touched[parts - untouched] * ways * exp(placed)
+        fill = np.convolve(fill, few)
+    return min(chance, 1.0)
 
 
 def shingle_sets(words: Words, length: int) -> list[np.ndarray]:
@@ -60,6 +85,7 @@ class KeyPlan:
             largest = (self.classes[-1] - 1) * 100 // percent
         self.parts = [self._differences(c - 1) + 2 + self._differences(c - 1) // 20 for c in self.classes[1:]]
         self.fullness = [self._fullness(c, parts) for c, parts in zip(self.classes, self.parts)]
+        self.ways = [self._ways(*scheme) for scheme in zip(self.classes, self.classes[1:], self.parts, self.fullness)]
 
     def missing(self, size: int) -> int:
         """How many elements of a set of this size a partner may lack."""
@@ -89,6 +115,15 @@ class KeyPlan:
             bar += 1
         return bar
 
+    def _ways(self, smallest: int, beyond: int, parts: int, fullness: int) -> int:
+        """In how many independent ways sets of these sizes are cut, so that a pair is missed with a chance under MISSED."""
+        worst = 0.0
+        for size in range(smallest, min(beyond, FEW_ELEMENTS)):
+            for lost in range(self.missing(size) + 1):
+                added = (100 * (size - lost) - self.percent * size) // self.percent
+                worst = max(worst, miss_chance(parts, lost + added, size - lost, fullness))
+        return ceil(log(MISSED) / log(worst)) if worst else 1
+
     def subset_keys(self, elements: np.ndarray) -> np.ndarray:
         """Keys of a small set, or of one that may be partner of a small set."""
         size = len(elements)
@@ -104,18 +139,21 @@ class KeyPlan:
         sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
         own = np.searchsorted(self.classes, sizes, side="right") - 1
         keys, owners = [], []
-        for lower in (0, 1):
-            chosen = np.flatnonzero(own >= lower)
+        for lower, way in product((0, 1), range(max(self.ways))):
+            chosen = np.flatnonzero((own >= lower) & (np.array(self.ways)[own - lower] > way))
             if not len(chosen):
                 continue
             scheme = own[chosen] - lower
             parts = np.array(self.parts, dtype=np.uint64)[scheme]
             elements, counts = np.concatenate([sets[i] for i in chosen]), sizes[chosen]
             owner = np.repeat(np.arange(len(chosen)), counts)
+            if way:
+                elements = mix(elements ^ np.uint64(way))
+                elements = elements[np.lexsort((elements, owner))]
             # Elements are sorted, so those of a part are side by side.
             part = ((elements >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
             begins = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))))
-            place = part[begins] + (scheme[owner[begins]].astype(np.uint64) << np.uint64(40))
+            place = part[begins] + (scheme[owner[begins]].astype(np.uint64) << np.uint64(40)) + (np.uint64(way) << np.uint64(56))
             full = np.diff(np.append(begins, len(elements))) >= np.array(self.fullness)[scheme[owner[begins]]]
             keys.append(mix(np.add.reduceat(mix(elements), begins) ^ mix(place + np.uint64(1)))[full])
             owners.append(chosen[owner[begins]][full])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from driftwood.llm.passages import remove_passages
-from driftwood.llm.similar import similar_documents
+from driftwood.llm.similar import KeyPlan, similar_documents
 from driftwood.llm.vectors import near_vectors
 
 
@@ -86,6 +86,19 @@ def test_every_link_between_documents_found(spark, length, percent):
     assert links
 
 
+@pytest.mark.parametrize("percent, size, changed", [(80, 8, 2), (80, 10, 2), (80, 15, 3), (85, 12, 2)])
+def test_short_sets_share_a_key(percent, size, changed):
+    random = np.random.default_rng(size)
+    longer = np.sort(random.integers(0, 2**64, (20_000, size + changed), dtype=np.uint64), axis=1)
+    shorter = [np.sort(random.permutation(s)[:size]) for s in longer]
+    assert 100 * size >= percent * (size + changed)
+    keys, owners = KeyPlan(percent).part_keys([*longer, *shorter])
+    pairs = np.unique(np.column_stack([owners % len(longer), owners // len(longer), keys.view(np.int64)]), axis=0)
+    pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 0]))]
+    shared = (pairs[1:, [0, 2]] == pairs[:-1, [0, 2]]).all(axis=1)
+    assert len(np.unique(pairs[1:][shared, 0])) == len(longer)
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(20, 16))
