@@ -56,9 +56,9 @@ def test_replay_keeps_every_row_in_any_time_zone(spark, tmp_path, other_time_zon
     rows = spark.range(500).selectExpr("id", "timestamp_micros(1748779200000000 + id * 7000000) as at")
     path = write_replay(rows, ["at"], str(tmp_path / "replay"), n_batches=4)
     assert spark.read.parquet(path).count() == 500
-    files = sorted((tmp_path / "replay").glob("part-*"), key=lambda f: f.stat().st_mtime)
-    assert len(files) > 4
-    assert [r.id for f in files for r in spark.read.parquet(str(f)).orderBy("at").collect()] == list(range(500))
+    replayed = spark.read.parquet(path)
+    assert replayed.select("_batch").distinct().count() > 4
+    assert [r.id for r in replayed.orderBy("_batch", "at").collect()] == list(range(500))
 
 
 def test_failed_save_is_logged(spark, tmp_path, monkeypatch):
