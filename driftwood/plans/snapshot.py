@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from driftwood.config import TRAINING_FEATURES
 from driftwood.functions.columns import nan_to_null, parse_features
 from driftwood.operators.drift import bin_index
 from driftwood.session import scratch_path
-from driftwood.sources.tables import SCHEMAS, read_table
+from driftwood.sources.tables import SCHEMAS, read_table, read_written
 
 SNAPSHOT_BINS = 20
 
@@ -36,19 +38,46 @@ def training_values(feature_log: DataFrame, until: dt.datetime | None = None, na
     return long.join(F.broadcast(present), "feature", "left_semi").select("feature", "value")
 
 
+def exact_quantiles(values: DataFrame, shares: tuple[float, ...] = (0.25, 0.5, 0.75), buckets: int = 4096) -> DataFrame:
+    """Per feature, the exact quantiles (array ``_q``), interpolated between the ranks beside ``share * (n - 1)``.
+
+    Equal values are counted together and the counts added up by ranges of
+    values. Only ranges that hold a wanted rank are put in order, so no task
+    sees all values of a feature.
+    """
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    bounds = values.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("total"))
+    width = F.greatest((F.col("high") - F.col("low")) / F.lit(float(buckets)), F.lit(5e-324))
+    # One row a feature, then at most ``buckets`` rows a feature.
+    keyed = counts.join(F.broadcast(bounds), "feature").withColumn("range", F.least(F.floor((F.col("value") - F.col("low")) / width), F.lit(buckets - 1)))
+    sizes = keyed.groupBy("feature", "range", "total").agg(F.sum("n").alias("size"))
+    until = F.sum("size").over(Window.partitionBy("feature").orderBy("range"))
+    places = F.array(*[F.struct(F.lit(s).alias("share"), (F.lit(s) * (F.col("total") - 1)).alias("place")) for s in shares])
+    ranks = sizes.withColumn("before", until - F.col("size")).select("*", F.inline(places))
+    ranks = ranks.select("feature", "range", "size", "before", "share", "place", F.explode(F.array(F.floor("place"), F.ceil("place"))).alias("rank")).distinct()
+    wanted = ranks.where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("size")))
+    ordered = keyed.join(F.broadcast(wanted.select("feature", "range", "before").distinct()), ["feature", "range"])
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("feature", "range").orderBy("value"))
+    spans = ordered.select("feature", "range", "value", (last - F.col("n")).alias("from"), last.alias("to"))
+    found = spans.join(F.broadcast(wanted), ["feature", "range"]).where((F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
+    weight = F.when(F.floor("place") == F.ceil("place"), 1.0).otherwise(1.0 - F.abs(F.col("rank") - F.col("place")))
+    quantiles = found.groupBy("feature", "share").agg(F.sum(weight * F.col("value")).alias("quantile"))
+    return quantiles.groupBy("feature").agg(F.transform(F.array_sort(F.collect_list(F.struct("share", "quantile"))), lambda x: x["quantile"]).alias("_q"))
+
+
 def snapshot_stats(values: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per feature: mean, population std, min, max, quartiles and count.
 
-    Exact quartiles interpolate linearly at rank ``q*(n-1)``; they keep the
-    distinct values of a feature in memory. ``approx=True`` uses a bounded
-    sketch with rank error ``1/accuracy`` instead.
+    Exact quartiles interpolate linearly at rank ``q*(n-1)``. ``approx=True``
+    uses a bounded sketch with rank error ``1/accuracy`` instead.
     """
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = F.percentile_approx("value", qs, accuracy) if approx else F.percentile("value", qs)
     agg = values.groupBy("feature").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"), quart.alias("_q"), F.count(F.lit(1)).alias("n_samples"),
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
+        *([F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).alias("_q")] if approx else []),
+        F.count(F.lit(1)).alias("n_samples"),
     )
+    # One row a feature on both sides.
+    agg = agg if approx else agg.join(exact_quantiles(values), "feature")
     return agg.select(
         "feature", "mean", "std", "min", "max",
         F.col("_q")[0].cast("double").alias("p25"), F.col("_q")[1].cast("double").alias("p50"),
@@ -122,13 +151,34 @@ def active_snapshot(snapshots: DataFrame, promotions: DataFrame, version: str |
     return snapshots.join(F.broadcast(active_version(promotions)), "version", "left_semi")
 
 
+SAVES = "version string, save string, number bigint"
+
+
 def save_snapshot(snapshot: DataFrame, root: str) -> None:
-    """Write a version's rows, replacing only that version (dynamic partition overwrite)."""
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(root))
+    """Store the rows of one or more versions, replacing each version whole.
+
+    Every save has a folder of its own. Readers are switched to it by one small
+    file that lists its versions, so they see either the old or the new rows.
+    """
+    spark, save = snapshot.sparkSession, uuid.uuid4().hex
+    snapshot.write.parquet(f"{root}/saves/{save}")
+    earlier = read_written(spark, f"{root}/current")
+    number = 1 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
+    # A handful of versions.
+    versions = [(r[0], save, number) for r in spark.read.parquet(f"{root}/saves/{save}").select("version").distinct().collect()]
+    if versions:
+        spark.createDataFrame(versions, SAVES).coalesce(1).write.mode("append").parquet(f"{root}/current")
 
 
 def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["snapshot_features"]).parquet(root)
+    """The rows of every version as last saved."""
+    current = read_written(spark, f"{root}/current")
+    if current is None:
+        return spark.createDataFrame([], SCHEMAS["snapshot_features"])
+    newest = current.groupBy("version").agg(F.max_by("save", "number").alias("save")).collect()
+    folders = {save: [r["version"] for r in newest if r["save"] == save] for save in sorted({r["save"] for r in newest})}
+    saves = [spark.read.schema(SCHEMAS["snapshot_features"]).parquet(f"{root}/saves/{s}").where(F.col("version").isin(v)) for s, v in folders.items()]
+    return functools.reduce(DataFrame.union, saves)
 
 
 # ---- registered queries ----------------------------------------------------
