@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.storage import table
-from driftwood.llm.text import Words, rolling, words_of
+from driftwood.llm.text import Words, rolling, runs_within, words_of
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
@@ -38,11 +38,17 @@ class ItemIndex:
 
     def __init__(self, item_ids: list[int], texts: list[str | None]):
         self.item_ids, self.sets = [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         for first, _, words in words_of(pa.array(texts, pa.string()), fold_case=True, drop_marks=True):
             for number, (begin, end) in enumerate(zip(words.rows[:-1], words.rows[1:])):
                 if end - begin >= SHINGLE_WORDS:
                     self.item_ids.append(item_ids[first + number])
                     self.sets.append(np.unique(rolling(words.hashes[begin:end], SHINGLE_WORDS)))
+                elif end > begin:
+                    length = int(end - begin)
+                    short.setdefault(length, []).append((int(rolling(words.hashes[begin:end], length)[0]), item_ids[first + number]))
+        # Items that are too short for a shingle are one run of words each.
+        self.short = {length: (np.array(sorted({run for run, _ in items}), dtype=np.uint64), items) for length, items in short.items()}
         self.classes = {}
         levels = np.array([len(s).bit_length() - 1 for s in self.sets], dtype=np.int64)
         for level in np.unique(levels):
@@ -102,12 +108,25 @@ class ItemIndex:
                 found.update((int(row), int(i)) for i in members[a:b])
         return found
 
+    def _short_items(self, words: Words) -> list[tuple[int, int, float]]:
+        """The same for items of fewer than five words, which a row holds if it has their words in a row."""
+        found = set()
+        for length, (known, items) in self.short.items():
+            runs = rolling(words.hashes, length)
+            hits = np.flatnonzero(np.isin(runs, known) & runs_within(words.rows, length)) if len(runs) else []
+            by_run = {}
+            for run, item in items:
+                by_run.setdefault(run, []).append(item)
+            for row, run in {(int(np.searchsorted(words.rows, hit, side="right")) - 1, int(runs[hit])) for hit in hits}:
+                found.update((row, item, 1.0) for item in by_run[run])
+        return sorted(found)
+
     def search(self, words: Words) -> list[tuple[int, int, float]]:
         """Row, item id and contained share for each item that a row holds."""
+        own, found = {}, self._short_items(words)
         runs = rolling(words.hashes, SHINGLE_WORDS)
         if not len(runs) or not self.classes:
-            return []
-        own, found = {}, []
+            return found
         for row, item in sorted(self._candidates(words, runs)):
             if row not in own:
                 own = {row: runs[words.rows[row] : words.rows[row + 1] - SHINGLE_WORDS + 1]}
@@ -129,8 +148,9 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item in it: doc_id, item_id, containment.
 
     A document holds an item if it has 80% or more of the item's distinct
-    shingles of five words; case and ASCII punctuation don't count. Items with
-    fewer than five words, null ones included, are found nowhere.
+    shingles of five words; case and ASCII punctuation don't count. An item with
+    fewer words is one shingle of its own length. Items without words, null ones
+    included, are found nowhere.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     result = None

@@ -225,16 +225,17 @@ def predict_languages(documents: DataFrame, names: list[str], weights: Weights)
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, chars: int = SAMPLE_CHARS) -> tuple[list[str], Weights]:
     """Train on about ``per_language`` texts of each value of lang, a piece of ``chars`` characters from each.
 
-    Texts are chosen and cut by a hash of the text. Rows without lang or letters are passed over.
+    Texts are chosen and cut by a hash of the text, and equal ones count once. Rows without lang or letters are passed over.
     """
-    labelled = labelled.select("lang", "text").where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang is not null and text rlike '\\\\p{L}'")
+    counts = {row["lang"]: row["texts"] for row in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
     if not counts:
         return [], {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    key = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    key = F.pmod("hash", F.lit(1_000_003))
     piece = F.substring("text", F.pmod(key, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1, F.lit(chars))
-    chosen = labelled.where(key <= share[F.col("lang")] * 1_000_003).select("lang", piece.alias("piece")).collect()
+    sampled = labelled.where(key <= share[F.col("lang")] * 1_000_003).groupBy("lang", "hash").agg(F.first(piece).alias("piece"))
+    chosen = sampled.select("lang", "piece").collect()
     names = sorted({row["lang"] for row in chosen})
     pieces = sorted((names.index(row["lang"]), row["piece"].encode()) for row in chosen)
     return names, train([text for _, text in pieces], [label for label, _ in pieces], len(names))

@@ -1,16 +1,18 @@
 """The main text of web pages, by wrappers learned from pages of the same host.
 
-Pages of a host share a template. Their trees are aligned by simple tree matching:
-nodes with the same text on every page belong to the template, nodes whose text
-varies are content. The smallest element that holds nearly all varying text is the
-host's content element. On each page its text is taken, without the template's
-nodes and without parts that are never article text.
+Pages of a host share a template. The trees of some of them are aligned by simple
+tree matching: nodes whose text varies are content, and the smallest element that
+holds nearly all varying text is the host's content element. Nodes that come with
+the same text in half of a host's articles are template, wherever they stand; they
+are counted over all pages. On each page the content element's text is taken,
+without the template's nodes and without parts that are never article text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -21,15 +23,21 @@ from driftwood.llm.storage import stored, table
 
 SAMPLE_PAGES = 12
 BROADCAST_HOSTS = 100_000
-SEEN_ON = 4
+#: Articles that a node must come with, at least, to be taken for a part of the template.
+LEAST_ARTICLES = 3
+#: Elements nested deeper than this stand beside the one they are in, as in browsers.
+DEEPEST = 200
 #: Elements that can hold an article.
 HOLDERS = frozenset("html body main article section div center table tbody tr td".split())
 
+#: A tag's attributes: quotes only count after an equals sign.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Elements that don't break a line of text.
@@ -43,6 +51,10 @@ OUTSIDE_NAMES = re.compile(
     r"|comments?|disqus|replies|share|sharing|social|related|recommended|newsletter|subscribe|signup|popup|modal|overlay|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+#: Names that only sound like those: what a page lacks or has elsewhere, and an article's own head.
+OWN_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:no|has|with|without)[-_]\S*|(?:article|post|entry|story)[-_]+header)(?=\s|$)", re.I)
+#: Elements that are never judged by their names, as all of the article may be in them.
+TRUSTED = frozenset("html body main article".split())
 #: Elements that an opening tag ends if they are still open.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _SCOPES = frozenset("ul ol dl table article section div body main aside nav header footer form blockquote".split())
@@ -56,7 +68,8 @@ class Node:
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join(next(filter(None, found), "") for found in _NAMES.findall(attributes)) if attributes else ""
         self.tag, self.name, self.parts = tag, f"{tag}.{names}" if names else tag, []
-        self.outside = tag in OUTSIDE or bool(names and OUTSIDE_NAMES.search(names)) or bool(attributes and _HIDDEN.search(attributes))
+        named = tag not in TRUSTED and bool(names) and bool(OUTSIDE_NAMES.search(OWN_NAMES.sub(" ", names)))
+        self.outside = tag in OUTSIDE or named or bool(attributes and _HIDDEN.search(attributes))
 
     def elements(self) -> list[Node]:
         return [part for part in self.parts if isinstance(part, Node)]
@@ -66,6 +79,8 @@ def parse(html: str) -> Node:
     """The page's tree; elements left open end where the next one of their kind or their parent ends."""
     root = Node("page")
     open_nodes = [root]
+    if html.rfind("<") > html.rfind(">") and _CUT_OFF.search(html, html.rfind(">") + 1):
+        html += ">"  # a tag that the page's end cuts off
     for token in _TOKENS.finditer(html):
         text, tag = token[0], token[3]
         if tag is None:
@@ -91,6 +106,8 @@ def parse(html: str) -> Node:
                 if open_nodes[place].tag in ended:
                     del open_nodes[place:]
         node = Node(tag, token[4])
+        if len(open_nodes) > DEEPEST:
+            open_nodes.pop()
         open_nodes[-1].parts.append(node)
         if tag not in VOID and not token[4].endswith("/"):
             open_nodes.append(node)
@@ -123,14 +140,11 @@ def match_trees(one: Node, two: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return best[-1][-1] + 1, pairs
 
 
-def learn_wrapper(pages: list[str]) -> tuple[list[str], list[str]]:
-    """A host's content element, as names from the page down, and the texts of template nodes inside it.
-
-    Both are empty if there are too few pages to tell what varies.
-    """
+def learn_wrapper(pages: list[str]) -> list[str]:
+    """A host's content element, as names from the page down; empty if there are too few pages to tell what varies."""
     trees = [parse(page) for page in dict.fromkeys(pages)]
     if len(trees) < 2:
-        return [], []
+        return []
     reference = trees[0]
     texts: dict[int, list[str]] = {}
     for other in trees[1:]:
@@ -146,23 +160,14 @@ def learn_wrapper(pages: list[str]) -> tuple[list[str], list[str]]:
         return len(own) * changes + sum(map(varying, node.elements()))
 
     total, path, node = varying(reference), [], reference
-    if not total:
-        return [], []
-    while node.tag != "article":
-        inner = [child for child in node.elements() if child.tag in HOLDERS and varying(child) >= 0.9 * total]
+    while total:
+        # Other pages may have several articles, so the search ends at the element around them.
+        inner = [child for child in node.elements() if child.tag in HOLDERS - {"article"} and varying(child) >= 0.9 * total]
         if not inner:
             break
         node = inner[0]
         path.append(node.name)
-    fixed, waiting = set(), node.elements()
-    while waiting:
-        inner = waiting.pop()
-        own, seen = _own_text(inner), texts.get(id(inner), [])
-        if own and len(seen) >= SEEN_ON and all(t == own for t in seen):
-            fixed.add(own)
-        waiting += inner.elements()
-    # More than a few fixed words are an article that the host has under several addresses.
-    return path, sorted(fixed) if 10 * sum(map(len, fixed)) <= varying(node) else []
+    return path
 
 
 def _find(node: Node, path: list[str]) -> Node | None:
@@ -173,23 +178,48 @@ def _find(node: Node, path: list[str]) -> Node | None:
     return node
 
 
-def _first(node: Node, wanted: str) -> Node | None:
-    if node.tag == wanted and not node.outside:
-        return node
-    return next(filter(None, (_first(child, wanted) for child in node.elements() if not child.outside)), None)
+def _outermost(node: Node, wanted: str) -> list[Node]:
+    """The elements of a kind below a node that lie in no other of that kind."""
+    if node.outside:
+        return []
+    return [node] if node.tag == wanted else [found for child in node.elements() for found in _outermost(child, wanted)]
+
+
+def _text_size(node: Node) -> int:
+    return 0 if node.outside else sum(len(p.strip()) if isinstance(p, str) else _text_size(p) for p in node.parts)
+
 
+def _content(page: Node, path: list[str]) -> list[Node]:
+    """The elements that make up the article: those so marked, if they hold most of the content element's text, else that element."""
+    element = (_find(page, path) if path else None) or page
+    for mark in ("article", "main"):
+        found = _outermost(element, mark)
+        if found and 2 * sum(map(_text_size, found)) >= _text_size(element):
+            return found
+    return [element]
 
-def main_text(html: str | None, path: list[str], fixed: list[str]) -> str:
-    """The article's blocks, one a line. Without a wrapper for the page, its article, main or body element counts."""
+
+def _identity(node: Node) -> int | None:
+    """A number for an element's name and own text; None without text."""
+    own = _own_text(node)
+    return int.from_bytes(blake2b(f"{node.name} {own}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) if own else None
+
+
+def main_text(html: str | None, path: list[str], template: frozenset[int] = frozenset(), seen: set[int] | None = None) -> str:
+    """The article's blocks, one a line, without the template's elements. ``seen`` takes the identities of those that are left."""
     if not html:
         return ""
-    page, template = parse(html), set(fixed)
-    content = (_find(page, path) if path else None) or _first(page, "article") or _first(page, "main") or page
     blocks: list[list[str]] = [[]]
 
     def read(node: Node) -> None:
-        if node.outside or (template and _own_text(node) in template):
+        if node.outside:
             return
+        if template or seen is not None:
+            identity = _identity(node)
+            if identity in template:
+                return
+            if seen is not None and identity is not None:
+                seen.add(identity)
         breaks = node.tag not in INLINE
         if breaks:
             blocks.append([])
@@ -203,16 +233,44 @@ def main_text(html: str | None, path: list[str], fixed: list[str]) -> str:
         if breaks:
             blocks.append([])
 
-    read(content)
+    for node in _content(parse(html), path):
+        read(node)
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 
+def _template_nodes(pages: DataFrame) -> DataFrame:
+    """For each host, the identities of elements that at least half of its articles come with (host, template).
+
+    Pages whose longest paragraphs are equal show one article, so copies of an
+    article don't make it a part of the template. A host's list is at most twice as
+    long as its pages have elements on average.
+    """
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, html, path in zip(*(column.to_pylist() for column in batch.columns)):
+                seen: set[int] = set()
+                longest = max(main_text(html, path or [], seen=seen).split("\n"), key=len)
+                article = int.from_bytes(blake2b(longest.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                yield pa.RecordBatch.from_pylist([{"host": host, "article": article, "nodes": list(seen)}], _SURVEY)
+
+    found = stored(pages.select("host", "html", "path").mapInArrow(survey, "host string, article long, nodes array<long>"), "page-nodes")
+    articles = found.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    nodes = found.select("host", "article", F.explode("nodes").alias("node")).distinct().groupBy("host", "node").agg(F.count("*").alias("times"))
+    fixed = nodes.where(F.col("times") >= LEAST_ARTICLES).join(articles, "host").where("2 * times >= articles")
+    return fixed.groupBy("host").agg(F.collect_list("node").alias("template"))
+
+
+_SURVEY = pa.schema([("host", pa.string()), ("article", pa.int64()), ("nodes", pa.list_(pa.int64()))])
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Each page's page_id, url, text (empty if there is none) and n_chars.
 
-    A host's wrapper is learned from about 12 of its pages, chosen by a hash of
-    the page_id, and applied to all. Pages without a url share one wrapper.
+    A host's content element is learned from about 12 of its pages, chosen by a hash
+    of the page_id, and its template is counted over all. Pages without a url are one
+    host. A null or empty page has an empty text; repeated rows are extracted alike.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).withColumn("host", host)
@@ -223,20 +281,24 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     chosen = F.pmod(F.xxhash64("page_id"), F.lit(1_000_003)) <= F.lit(SAMPLE_PAGES * 1_000_003) / F.col("pages")
 
     def learn(group: pa.Table) -> pa.Table:
-        path, fixed = learn_wrapper([h for h in group["html"].to_pylist() if h])
-        return pa.table({"host": [group["host"][0].as_py()], "path": pa.array([path], pa.list_(pa.string())), "fixed": pa.array([fixed], pa.list_(pa.string()))})
+        path = learn_wrapper([h for h in group["html"].to_pylist() if h])
+        return pa.table({"host": [group["host"][0].as_py()], "path": pa.array([path], pa.list_(pa.string()))})
+
+    def with_host(frame: DataFrame, hosts: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(hosts) if few else hosts, "host", "left")
 
     sample = pages.select("host", "page_id", "html").join(known, "host").where(chosen)
-    wrappers = stored(sample.select("host", "html").groupBy("host").applyInArrow(learn, "host string, path array<string>, fixed array<string>"), "wrappers")
+    wrappers = stored(sample.select("host", "html").groupBy("host").applyInArrow(learn, "host string, path array<string>"), "wrappers")
+    wrapped = with_host(pages, wrappers)
+    templates = stored(_template_nodes(wrapped), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html, paths, fixed = batch.column(2), batch.column(3), batch.column(4)
-            texts = [main_text(html[i].as_py(), paths[i].as_py() or [], fixed[i].as_py() or []) for i in range(batch.num_rows)]
+            texts = [main_text(html, path or [], frozenset(template or [])) for html, path, template in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    known = F.broadcast(wrappers) if few else wrappers
-    return pages.join(known, "host", "left").select("page_id", "url", "html", "path", "fixed").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    found = with_host(wrapped, templates).select("page_id", "url", "html", "path", "template")
+    return found.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

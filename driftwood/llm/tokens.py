@@ -49,7 +49,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
@@ -79,11 +79,16 @@ class PieceEncoder:
         """Each text's pieces: its beginning, then what follows each space before a visible character."""
         cut = pc.split_pattern(texts, " ")
         # A space before white space is no place to cut; such texts need the slower pattern.
-        rows = np.flatnonzero(pc.match_substring_regex(texts, _NO_CUT).to_numpy(zero_copy_only=False))
+        slow = pc.match_substring_regex(texts, _NO_CUT).to_numpy(zero_copy_only=False)
+        # Added tokens are found before texts are cut, so a text that holds one stays whole.
+        whole = np.zeros(len(texts), dtype=bool)
+        for content in self.added:
+            whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(slow | whole)
         if len(rows):
             order = np.arange(len(texts))
             order[rows] = len(texts) + np.arange(len(rows))
-            mended = pa.array([_CUT.split(t) for t in texts.take(pa.array(rows)).to_pylist()], cut.type)
+            mended = pa.array([[t] if whole[row] else _CUT.split(t) for row, t in zip(rows, texts.take(pa.array(rows)).to_pylist())], cut.type)
             cut = pa.concat_arrays([cut, mended]).take(pa.array(order))
         return cut
 

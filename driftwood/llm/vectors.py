@@ -9,7 +9,7 @@ the threshold shares no key with a chance of one in 10,000 only.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,31 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return turned
 
 
+def bit_agreement(units: np.ndarray, mean: np.ndarray, threshold: float) -> np.ndarray:
+    """For each unit vector, how likely a sign bit is the same for it and a made partner at the threshold.
+
+    The bits are taken around the mean. Where vectors share a direction, that
+    widens the angle between them.
+    """
+    beside = np.random.default_rng(11).normal(size=units.shape)
+    beside -= np.einsum("ij,ij->i", beside, units)[:, None] * units
+    beside /= np.maximum(np.linalg.norm(beside, axis=1, keepdims=True), 1e-300)
+    one, two = units - mean, threshold * units + np.sqrt(max(1 - threshold**2, 0)) * beside - mean
+    lengths = np.maximum(np.linalg.norm(one, axis=1) * np.linalg.norm(two, axis=1), 1e-300)
+    return 1 - np.arccos(np.clip(np.einsum("ij,ij->i", one, two) / lengths, -1, 1)) / pi
+
+
+def tables_needed(agreement: np.ndarray, width: int, missed: float = MISSED) -> int:
+    """The least number of tables of ``width`` bits in which pairs share no key with a mean chance of ``missed``."""
+    shared, low, high = np.clip(agreement, 1e-3, 1 - 1e-12) ** width, 0, 1
+    while ((1 - shared) ** high).mean() > missed:
+        low, high = high, high * 2
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if ((1 - shared) ** middle).mean() > missed else (low, middle)
+    return high
+
+
 def table_keys(vectors: np.ndarray, labels: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], width: int, tables: int) -> np.ndarray:
     """For each vector one key for each table: label, table and ``width`` sign bits."""
     bits = np.hstack([(vectors - mean) @ r > 0 for r in rotations])
@@ -66,7 +91,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Vectors link if their labels are equal and their cosine reaches ``threshold``.
     Those without label, null, of length zero or with null or non-finite parts link with
-    nothing. The component is the smallest vec_id that links lead to; its vector is kept.
+    nothing. Vectors of different lengths raise a ValueError. The component is the smallest vec_id that links lead to; its vector is kept.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = "label is not null and vector is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
@@ -86,7 +111,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
     mean = sample.mean(axis=0) if len(sample) else np.zeros(widths[0])
     # Keys as long as it takes to tell this many vectors apart.
     width = max(8, ceil(log2(count)))
-    tables = ceil(log(MISSED) / log(1 - (1 - acos(min(threshold, 1)) / pi) ** width))
+    tables = tables_needed(bit_agreement(sample, mean, min(threshold, 1.0)), width) if len(sample) else 1
     rotations = [learn_rotation(sample - mean, seed) for seed in range(ceil(tables * width / widths[0]))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

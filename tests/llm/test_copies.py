@@ -113,3 +113,21 @@ def test_near_vectors(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(frame).collect()}
     assert found == {i: (counts[i], low[i], low[i] == i) for i in counts}
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_near_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(2)
+    # Unit vectors whose mean has a length of about 0.95, each with a partner just above the threshold.
+    one = random.normal(size=(1500, 32)) / np.sqrt(32) * 0.33
+    one[:, 0] += 1
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    beside = random.normal(size=one.shape)
+    beside -= np.einsum("ij,ij->i", beside, one)[:, None] * one
+    beside /= np.linalg.norm(beside, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.981 * one + np.sqrt(1 - 0.981**2) * beside])
+    assert 0.9 < np.linalg.norm(vectors.mean(axis=0)) < 0.97
+    linked = vectors @ vectors.T >= 0.98
+    expected = linked.sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
+    found = np.array([r.n_links for r in near_vectors(frame).orderBy("vec_id").collect()])
+    assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()

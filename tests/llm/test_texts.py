@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from driftwood.llm import language, mixture, scoring, tokens
@@ -38,6 +39,9 @@ def test_benchmark_items_found(spark):
     wanted = {i: shingles(text) for i, text in items}
     held = {d: shingles(text) for d, text in rows}
     expected = {(d, i): len(s & own) / len(s) for d, own in held.items() for i, s in wanted.items() if s and len(s & own) / len(s) >= 0.8}
+    plain = lambda text: f" {' '.join(re.findall('[a-z0-9]+', (text or '').lower()))} "
+    expected |= {(d, i): 1.0 for d, text in rows for i, item in items if item and len(item.split()) < 5 and plain(item) in plain(text)}
+    assert any(len(items[i][1].split()) == 3 for _, i in expected)
     documents, benchmark = spark.createDataFrame(rows + [(999, None)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id): r.containment for r in contained_items(documents, benchmark).collect()} == expected
     assert {r.doc_id for r in without_items(documents, benchmark).collect()} == {*held, 999} - {d for d, _ in expected}
@@ -67,6 +71,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {r.doc_id: r.lang_pred for r in language.languages(rows).collect()} == {1: "und", 2: "und", 3: "und", **dict.fromkeys(range(6, 12), "en")}
 
 
+def test_copies_of_one_text_leave_room_for_others(spark):
+    rows = [("de", "der immer gleiche Satz")] * 3000 + [("de", f"ein anderer Satz {i}") for i in range(40)] + [("en", f"one more sentence {i}") for i in range(40)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "train", lambda texts, labels, count: (texts, labels))
+        names, (texts, labels) = language.learn_languages(labelled, per_language=30, chars=100)
+    assert names == ["de", "en"] and 10 <= labels.count(0) <= 45 and len(set(texts)) == len(texts)
+
+
 def test_context_tree_is_a_distribution():
     data = np.frombuffer(b"abracadabra abracad abra cadabra " * 5, dtype=np.uint8)
     seen = scoring.byte_runs(data, np.array([0, 60, len(data)]))
@@ -107,7 +120,6 @@ def test_word_scores(spark):
 
 def test_token_files_round_trip(spark):
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     start, expected = 0, []
     for doc_id, text in sorted(ODD):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4")
@@ -146,7 +158,7 @@ def test_mixture_keeps_to_budgets(spark):
 def test_pieces_give_the_same_ids_as_whole_texts():
     encoder = tokens.PieceEncoder(TOKENIZER)
     # Made up for the test: odd white space around the places where texts are cut.
-    texts = ["plain words, again words", "", " ", "  two  spaces ", "line \n end \n", "wide　 　space", "no   break", " \x1c\x85 odd", "it's  'quoted' "]
+    texts = ["plain words, again words", "", " ", "  two  spaces ", "line \n end \n", "wide　 　space", "no   break", " \x1c\x85 odd", "it's  'quoted' ", "a  <|endoftext|> b  c", "<|endoftext|>"]
     for _ in range(2):
         ids, lengths = encoder.encode(pa.array(texts), tokens.END_ID)
         stops = np.cumsum(lengths)

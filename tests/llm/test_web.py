@@ -1,8 +1,11 @@
 """Archive round trips and page texts; all pages are made up for the tests."""
 
 import hashlib
+import time
 
-from driftwood.llm.pages import extract_pages, match_trees, parse
+import pytest
+
+from driftwood.llm.pages import extract_pages, main_text, match_trees, parse
 from driftwood.llm.warc import archive_round_trip
 
 PAGE = """<html><head><title>t</title></head><body><header>Site</header><div class="cookie-notice">We use cookies</div><div id=main>
@@ -35,3 +38,36 @@ def test_wrapper_leaves_the_article(spark):
 def test_tree_matching_counts_shared_nodes():
     one, two = parse("<div><p>a</p><p>b</p><ul><li>c</ul></div>"), parse("<div><p>a</p><ul><li>c<li>d</ul></div>")
     assert match_trees(one, two)[0] == 5
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<body class="single no-sidebar"><article>A b</article><div class="sidebar">no</div></body>', "A b"),
+    ('<article><div class="article-header"><h1>Head</h1></div><p>Body</div></article>', "Head\nBody"),
+    ("<div><article>One</article><article>Two</article></div>", "One\nTwo"),
+    ("<p title=it's>A</p><p title='x > y'>B</p>", "A\nB"),
+    ("<font>" * 1500 + "deep" + "<p>er", "deep\ner"),
+    ("text <a href='", "text"),
+    ("", ""),
+])
+def test_odd_pages(html, text):
+    assert main_text(html, []) == text
+
+
+def test_long_broken_pages_take_linear_time():
+    began = time.process_time()
+    assert main_text("<a " * 300_000, []) == main_text("<!-" * 300_000, []) == ""
+    assert main_text("<p a='" * 50_000 + "x" * 1_000_000, []) == ""
+    assert time.process_time() - began < 10
+
+
+def test_template_is_learned_not_named(spark):
+    # Nothing but its repetition tells the second paragraph from the article's.
+    page = "<html><body><div class='x{}'><p>{}</p><p>Always here, on every page.</p></div></body></html>"
+    pages = [(i, f"http://host/{i}", page.format(i, f"text{i} " * 20)) for i in range(6)]
+    # One article under many addresses stays whole, and so do hosts with a single page.
+    pages += [(10 + i, f"http://copies/{i}", "<div><p>The same long article everywhere.</p><p>The end.</p></div>") for i in range(6)]
+    pages += [(20, "http://alone/", page.format(0, "text"))]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == [f"text{i} " * 19 + f"text{i}" for i in range(6)]
+    assert {found[10 + i] for i in range(6)} == {"The same long article everywhere.\nThe end."}
+    assert found[20] == "text\nAlways here, on every page."
