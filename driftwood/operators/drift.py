@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.columns import psi_label
+from driftwood.session import written
 
 ALL_EQUAL_NOTE = "all values identical"
 
@@ -201,9 +202,13 @@ def feature_drift(
     Under ``min_current`` current values the feature is skipped with a reason.
     Otherwise drift is ``psi >= moderate`` or ``p < alpha``, judged before
     the published numbers are rounded to 6 places.
+
+    The samples are read once, when this is called: they are reduced to weights
+    of distinct values, which are written and serve every statistic.
     """
     group = list(group or [])
     keys = [*group, "feature"]
+    samples = written(samples.groupBy(*keys, "value", "is_ref").agg(F.sum("weight").alias("weight")), "drift-samples")
     bounds = sample_bounds(samples, group).filter(F.col("n_ref") > 0)
     enough = samples.join(bounds.filter(F.col("n_cur") >= min_current).select(*keys), keys, "left_semi")
     p = psi(enough, group, k, eps)

@@ -151,9 +151,9 @@ def snapshot_samples(snap: DataFrame, live_values: DataFrame) -> DataFrame:
     return ref.unionByName(cur)
 
 
-def drift_results(snap: DataFrame, live: DataFrame) -> DataFrame:
+def drift_results(snap: DataFrame, live_values: DataFrame) -> DataFrame:
     s = DEFAULTS
-    samples = snapshot_samples(snap, feature_values(live))
+    samples = snapshot_samples(snap, live_values)
     return ops.feature_drift(samples, [], s.psi_bins, s.psi_epsilon, s.ks_alpha, s.psi_moderate, s.psi_severe, s.min_drift_samples)
 
 
@@ -165,7 +165,7 @@ def drift_report_query(spark: SparkSession, base_dir: str, as_of=None, window_mi
     in the window, or no snapshot, give zero rows.
     """
     log, snap, live, as_of = _snapshot_and_window(spark, base_dir, as_of, window_minutes, version)
-    res = drift_results(snap, live).select(*RESULT_COLUMNS)
+    res = drift_results(snap, feature_values(live)).select(*RESULT_COLUMNS)
     n_live = live.count()
     if n_live < DEFAULTS.min_drift_samples or snap.limit(1).count() == 0:
         return res.limit(0)
@@ -216,15 +216,19 @@ def run_drift_check(spark: SparkSession, feature_log: DataFrame, snapshots: Data
         raise ValueError("window_minutes must lie in 5..1440")
     start = as_of - dt.timedelta(minutes=window_minutes)
     live = feature_log.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.lit(as_of)))
-    snap = active_snapshot(snapshots, promotions, version)
+    return report_window(feature_values(live), live.count(), active_snapshot(snapshots, promotions, version), as_of, window_minutes, reports_path)
+
+
+def report_window(live_values: DataFrame, n_live: int, snap: DataFrame, as_of, window_minutes: int, reports_path: str | None = None) -> DataFrame:
+    """The report row of one window, given its ``n_live`` vectors' values (``feature``, ``value``) and a snapshot."""
+    spark = snap.sparkSession
     if snap.limit(1).count() == 0:
         row = (as_of, window_minutes, None, None, None, None, None, None, None, None, NO_SNAPSHOT_ERROR, None)
         return spark.createDataFrame([row], REPORT_SCHEMA)
-    n_live = live.count()
     if n_live < DEFAULTS.min_drift_samples:
         row = (as_of, window_minutes, n_live, None, None, None, None, False, False, None, None, INSUFFICIENT_NOTE)
         return spark.createDataFrame([row], REPORT_SCHEMA)
-    results = drift_results(snap, live)
+    results = drift_results(snap, live_values)
     report = summarize_results(results, [], DEFAULTS.psi_severe).select(
         F.lit(as_of).cast("timestamp").alias("checked_at"), F.lit(window_minutes).alias("window_minutes"),
         F.lit(n_live).cast("bigint").alias("n_samples"), "*",
@@ -247,6 +251,50 @@ def drift_check_query(spark: SparkSession, base_dir: str, as_of=None, window_min
     )
 
 
+def daily_reports(feature_log: DataFrame, snap: DataFrame, reports_path: str) -> DataFrame:
+    """The drift report of every UTC day of the log, all days in one job, as :func:`run_drift_check` gives it for that day.
+
+    A day's window ends at ``checked_at``, the next midnight, and includes both
+    midnights. Reports are appended to ``reports_path``; days that could not be
+    judged (no snapshot, or under 30 vectors) are only returned.
+    """
+    spark, s = feature_log.sparkSession, DEFAULTS
+    midnight = F.date_trunc("day", "timestamp")
+    ends = F.array(midnight + F.expr("INTERVAL 1 DAY"), F.when(F.col("timestamp") == midnight, midnight))
+    log = feature_log.withColumn("timestamp", F.explode(F.array_compact(ends)))
+    # One row a day: bounded by the calendar.
+    sizes = log.groupBy(F.col("timestamp").alias("checked_at")).agg(F.count("*").alias("n_samples")).collect()
+    known = snap.limit(1).count() > 0
+    judged = [r["checked_at"] for r in sizes if known and r["n_samples"] >= s.min_drift_samples]
+    unjudged = [
+        (r["checked_at"], 1440, r["n_samples"], None, None, None, None, False, False, None, None, INSUFFICIENT_NOTE) if known
+        else (r["checked_at"], 1440, None, None, None, None, None, None, None, None, "No snapshot available.", None)
+        for r in sizes if r["checked_at"] not in judged
+    ]
+    out = spark.createDataFrame(unjudged, REPORT_SCHEMA)
+    if not judged:
+        return out
+    days = F.explode(F.array(*[F.lit(day) for day in judged]))
+    reference = reference_values(snap).select(days.alias("checked_at"), "feature", "value", "weight", F.lit(True).alias("is_ref"))
+    live = feature_values(log.where(F.col("timestamp").isin(judged))).join(snap.select("feature").distinct(), "feature", "left_semi").select(
+        F.col("timestamp").alias("checked_at"), "feature", "value", F.lit(1).cast("bigint").alias("weight"), F.lit(False).alias("is_ref")
+    )
+    results = ops.feature_drift(reference.unionByName(live), ["checked_at"], s.psi_bins, s.psi_epsilon, s.ks_alpha, s.psi_moderate, s.psi_severe, s.min_drift_samples)
+    counts = spark.createDataFrame(sizes, "checked_at timestamp, n_samples bigint")
+    reports = summarize_results(results, ["checked_at"], s.psi_severe).join(counts, "checked_at").select(
+        "*", F.lit(1440).alias("window_minutes"), F.lit(None).cast("string").alias("error"), F.lit(None).cast("string").alias("note")
+    )
+    reports.select(*REPORT_SCHEMA.fieldNames(), "feature_results").write.mode("append").parquet(reports_path)
+    stored = spark.read.parquet(reports_path).where(F.col("checked_at").isin(judged))
+    return out.unionByName(stored.select(*REPORT_SCHEMA.fieldNames()))
+
+
+def drift_check_daily_query(spark: SparkSession, base_dir: str, version: str | None = None) -> DataFrame:
+    """Build the daily drift history of the whole feature log against the active snapshot."""
+    snap = active_snapshot(read_table(spark, base_dir, "snapshot_features"), read_table(spark, base_dir, "model_promotions"), version)
+    return daily_reports(read_table(spark, base_dir, "feature_log"), snap, scratch_path(spark, "drift-reports"))
+
+
 def drift_feature_pairs_query(spark: SparkSession, base_dir: str, as_of=None, window_minutes: int = 60, version: str | None = None) -> DataFrame:
     """Each active snapshot feature with its reference size and live value count."""
     log, snap, live, as_of = _snapshot_and_window(spark, base_dir, as_of, window_minutes, version)

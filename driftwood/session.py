@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "driftwood", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -55,6 +55,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back, so that later steps don't repeat its work."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def ship_by_value(module) -> None:
     """Serialize a module's functions with the UDFs that use them.
 

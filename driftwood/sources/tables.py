@@ -61,6 +61,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_promotions": _schema(
         ("version", S), ("run_id", S), ("accuracy", D), ("registered_at", TS), ("artifact_dir", S),
     ),
+    "model_trees": _schema(
+        ("version", S), ("label", S), ("round", L), ("split_features", T.ArrayType(S)), ("thresholds", T.ArrayType(D)),
+        ("leaf_values", T.ArrayType(D)),
+    ),
     "retraining_logs": _schema(
         ("id", I), ("triggered_at", TS), ("trigger_reason", S), ("samples_used", I), ("accuracy_before", D),
         ("accuracy_after", D), ("model_version", S), ("status", S),

@@ -1,9 +1,14 @@
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from driftwood.operators import drift as ops
 from driftwood.plans import drift as plans
-from driftwood.plans.snapshot import reference_values, snapshot_histogram, snapshot_stats
+from driftwood.plans.drift import daily_reports, run_drift_check
+from driftwood.plans.snapshot import active_snapshot, reference_values, snapshot_histogram, snapshot_stats
+from driftwood.sources.tables import read_table
 
 SCHEMA = "feature string, value double, weight bigint, is_ref boolean"
 
@@ -116,3 +121,19 @@ def test_queries_on_tables(spark, sf0001):
     assert all(0 <= r.ks_statistic <= 1 for r in ks)
     daily = plans.drift_daily_backfill_query(spark, sf0001)
     assert daily.count() > 0
+
+
+def test_daily_reports_agree_with_single_checks(spark, sf0001, tmp_path):
+    tables = [read_table(spark, sf0001, name) for name in ("feature_log", "snapshot_features", "model_promotions")]
+    # A vector at midnight lies in the windows of two days.
+    midnight = dt.datetime(2025, 6, 20)
+    log = tables[0].withColumn("timestamp", F.when(F.col("id") % 3 == 0, F.lit(midnight)).otherwise(F.col("timestamp")))
+    snapshot = active_snapshot(*tables[1:])
+    daily = {r.checked_at: r for r in daily_reports(log, snapshot, str(tmp_path / "reports")).collect()}
+    for checked_at in (midnight, midnight + dt.timedelta(days=1)):
+        single = run_drift_check(spark, log, *tables[1:], checked_at, 1440).first()
+        assert single.n_samples >= 30 and daily[checked_at] == single
+    stored = spark.read.parquet(str(tmp_path / "reports"))
+    assert stored.count() == sum(r.note is None for r in daily.values()) < len(daily)
+    without = daily_reports(log, snapshot.limit(0), str(tmp_path / "none")).collect()
+    assert len(without) == len(daily) and {r.error for r in without} == {"No snapshot available."}
