@@ -7,6 +7,10 @@ one part more than there may be differences, so that two similar sets agree in
 at least one part. In a set of few elements that part may be empty, so such sets are cut
 in several independent ways. Sets that share a key form a family, and inside a family
 inverted lists from shingles to sets count the exact overlaps.
+
+In a large corpus, common phrases chain unlike sets into ever larger families.
+These are split first: short sketches of the sets tell which of those that share
+a key can be similar at all, and only such pairs stay together.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ LONGEST = 2**40
 MISSED = 1e-9
 #: Beyond this size one way to cut a set is enough.
 FEW_ELEMENTS = 120
+SKETCH_BITS = 256
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 
 
 def miss_chance(parts: int, differences: int, shared: int, fullness: int) -> float:
@@ -69,6 +75,31 @@ def shingle_sets(words: Words, length: int) -> list[np.ndarray]:
     return sets
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Each set's sketch as a row of 64-bit integers: one bit of the least element in each of many random orders.
+
+    A bit differs with half the chance that an element of both sets is in one of them only.
+    """
+    bits = np.zeros((len(sets), SKETCH_BITS), dtype=bool)
+    full = np.flatnonzero([len(s) for s in sets])
+    if len(full):
+        elements = mix(np.concatenate([sets[i] for i in full]))
+        begins = np.concatenate(([0], np.cumsum([len(sets[i]) for i in full])[:-1]))
+        for place, factor in enumerate(mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)):
+            bits[full, place] = mix(np.minimum.reduceat(elements * factor, begins)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def most_different_bits(percent: int) -> int:
+    """How many bits the sketches of two similar sets may differ in; more do with a chance under MISSED."""
+    chance = (100 - percent) / 200
+    for bits in range(ceil(SKETCH_BITS * chance) + 1, SKETCH_BITS):
+        share = bits / SKETCH_BITS
+        if SKETCH_BITS * (share * log(share / chance if chance else 2**64) + (1 - share) * log((1 - share) / (1 - chance))) > -log(MISSED):
+            return bits
+    return SKETCH_BITS
+
+
 class KeyPlan:
     """Which keys sets of each size give, so that any two sets with 100 * shared >= percent * united share one."""
 
@@ -169,7 +200,7 @@ def _documents(documents: DataFrame) -> DataFrame:
 
 
 def set_sizes(documents: DataFrame, length: int) -> DataFrame:
-    """Each document's n_shingles, and two hashes that are equal for equal sets only."""
+    """Each document's n_shingles, two hashes that are equal for equal sets only, and its sketch."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +208,10 @@ def set_sizes(documents: DataFrame, length: int) -> DataFrame:
                 sets = shingle_sets(words, length)
                 sums = [[mix(s).sum(dtype=np.uint64) for s in sets], [mix(s ^ np.uint64(77)).sum(dtype=np.uint64) for s in sets]]
                 hashes = [np.array(s, dtype=np.uint64).view(np.int64) for s in sums]
-                yield _batch(["doc_id", "n_shingles", "hash1", "hash2"], batch.column(0)[first:stop], np.array(list(map(len, sets)), dtype=np.int64), *hashes)
+                counts = np.array(list(map(len, sets)), dtype=np.int64)
+                yield _batch(["doc_id", "n_shingles", "hash1", "hash2", *SKETCH], batch.column(0)[first:stop], counts, *hashes, *sketches(sets).T.copy())
 
-    return _documents(documents).mapInArrow(measure, "doc_id long, n_shingles long, hash1 long, hash2 long")
+    return _documents(documents).mapInArrow(measure, ", ".join(f"{n} long" for n in ("doc_id", "n_shingles", "hash1", "hash2", *SKETCH)))
 
 
 def candidate_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -230,6 +262,22 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return [(int(a), int(b)) for a, b in zip(ids, smallest_reachable(linked, ids)) if a != b]
 
 
+def split_families(families: DataFrame, shared: DataFrame, sizes: DataFrame, percent: int, largest: int = BLOCK_SETS) -> DataFrame:
+    """Families (node, component_id) of which those with more than ``largest`` members keep together only what can be similar.
+
+    ``shared`` has the keys (key, doc_id) that several documents give, ``sizes`` their sketches.
+    """
+    large = families.groupBy("component_id").count().where(F.col("count") > largest).select("component_id")
+    members = families.join(large, "component_id", "left_semi").select(F.col("node").alias("doc_id"))
+    sketched = sizes.join(members, "doc_id", "left_semi").select("doc_id", *SKETCH).distinct()
+    one = stored(shared.select("key", "doc_id").join(sketched, "doc_id"), "sketched-keys")
+    two = one.toDF(*[f"{c}_2" for c in one.columns])
+    different = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SKETCH), F.lit(0))
+    near = one.join(two, (F.col("key") == F.col("key_2")) & (F.col("doc_id") < F.col("doc_id_2")) & (different <= most_different_bits(percent)))
+    split = connected_components(near.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")))
+    return families.join(large, "component_id", "left_anti").select("node", "component_id").union(split)
+
+
 def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Each document's doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
@@ -244,8 +292,10 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     copies = full.join(firsts, ["hash1", "hash2", "n_shingles"]).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     by_key = Window.partitionBy("key")
-    stars = candidate_keys(documents, length, percent).withColumn("hub", F.min("doc_id").over(by_key)).where("doc_id <> hub")
-    families = connected_components(stars.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    keys = candidate_keys(documents, length, percent).withColumns({"hub": F.min("doc_id").over(by_key), "last": F.max("doc_id").over(by_key)})
+    shared = stored(keys.where("hub <> last").drop("last"), "shared-keys")
+    families = connected_components(shared.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    families = split_families(families, shared, sizes, percent)
 
     # Families are compared in blocks of bounded size, each pair of blocks in a task of its own.
     members = families.withColumnsRenamed({"node": "doc_id", "component_id": "family"}).join(full.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from driftwood.llm.passages import remove_passages
-from driftwood.llm.similar import KeyPlan, similar_documents
+from driftwood.llm.similar import SKETCH, KeyPlan, similar_documents, sketches, split_families
 from driftwood.llm.vectors import near_vectors
 
 
@@ -86,6 +86,19 @@ def test_every_link_between_documents_found(spark, length, percent):
     assert links
 
 
+def test_unlike_sets_with_a_common_key_are_parted(spark):
+    draw = np.random.default_rng(1)
+    sets = []
+    for _ in range(20):
+        one = draw.integers(0, 2**63, 100).astype(np.uint64)
+        sets += [np.unique(one), np.unique(np.concatenate((one[:95], draw.integers(0, 2**63, 5).astype(np.uint64))))]
+    sizes = spark.createDataFrame([(i, *map(int, s)) for i, s in enumerate(sketches(sets))], ["doc_id", *SKETCH])
+    shared = spark.createDataFrame([(7, i, 0) for i in range(40)] + [(8, 50, 50), (8, 51, 50)], "key long, doc_id long, hub long")
+    families = spark.createDataFrame([(i, 0) for i in range(40)] + [(50, 50), (51, 50)], "node long, component_id long")
+    split = {tuple(r) for r in split_families(families, shared, sizes, 80, largest=10).collect()}
+    assert split == {(i, i // 2 * 2) for i in range(40)} | {(50, 50), (51, 50)}
+
+
 @pytest.mark.parametrize("percent, size, changed", [(80, 8, 2), (80, 10, 2), (80, 15, 3), (85, 12, 2)])
 def test_short_sets_share_a_key(percent, size, changed):
     random = np.random.default_rng(size)
