@@ -69,3 +69,9 @@ def test_promotion_gate(spark):
     promos = spark.createDataFrame([("v1", "x", 0.85, t, "m")], SCHEMAS["model_promotions"])
     got = {r.run_id: (r.active_accuracy, r.approved) for r in promotion_gate(runs, promos).collect()}
     assert got["r1"] == (None, False) and got["r2"] == (0.85, False) and got["r3"] == (0.85, True) and got["r4"] == (None, False)
+
+
+def test_training_partitions_hardly_grow():
+    from driftwood.plans.training import training_partitions
+
+    assert [training_partitions(n) for n in (0, 20_000, 60_001, 1_600_000, 16_000_000, 90_000_000)] == [1, 1, 4, 16, 16, 90]
