@@ -75,3 +75,17 @@ def test_training_partitions_hardly_grow():
     from driftwood.plans.training import training_partitions
 
     assert [training_partitions(n) for n in (0, 20_000, 60_001, 1_600_000, 16_000_000, 90_000_000)] == [1, 1, 4, 16, 16, 90]
+
+
+def test_all_classes_train_in_the_same_jobs(spark):
+    """A level of all classes' trees is one job, and the trees learn classes that no single cut parts."""
+    rows = spark.range(3000).select(
+        "id", F.col("id").cast("string").alias("event_id"), (F.col("id") % 7).cast("float").alias("event_count_1min"),
+        (F.col("id") % 5).cast("float").alias("max_price_1hr"),
+    ).withColumn("label", F.concat(F.lit("c"), ((F.col("event_count_1min") > 2).cast("int") * 2 + (F.col("max_price_1hr") > 1).cast("int")).cast("string")))
+    frame = rows.select("*", *[F.lit(0.0).cast("float").alias(n) for n in ml.TRAINING_FEATURES if n not in rows.columns])
+    spark.sparkContext.setJobGroup("training", "training")
+    model = ml.fit(frame, Settings(gbt_rounds=4))
+    spark.sparkContext.setJobGroup("scoring", "scoring")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("training")) < 4 * 4 + 16
+    assert ml.accuracy(ml.predict(model, frame)) == 1.0
