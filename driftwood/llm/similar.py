@@ -37,6 +37,8 @@ MISSED = 1e-9
 #: Beyond this size one way to cut a set is enough.
 FEW_ELEMENTS = 120
 SKETCH_BITS = 256
+#: Up to this many documents of a key are compared by a join.
+FEW_SHARE = 16
 SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 
 
@@ -262,6 +264,35 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return [(int(a), int(b)) for a, b in zip(ids, smallest_reachable(linked, ids)) if a != b]
 
 
+def near_sketches(keys: DataFrame, bits: int, few: int = FEW_SHARE) -> DataFrame:
+    """Edges (a, b) that lead from each document of ``keys`` to all with a common key and a chain of sketches that differ in up to ``bits`` bits.
+
+    Documents of a key that ``few`` or fewer share are joined with each other. Those
+    of a common key are compared in blocks, which give one edge a document and not one a pair.
+    """
+    counted = keys.withColumn("n", F.count("*").over(Window.partitionBy("key")))
+    one = counted.where(F.col("n") <= few).drop("n")
+    two = one.toDF(*[f"{c}_2" for c in one.columns])
+    different = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SKETCH), F.lit(0))
+    near = one.join(two, (F.col("key") == F.col("key_2")) & (F.col("doc_id") < F.col("doc_id_2")) & (different <= bits))
+
+    def tie(group: pa.Table) -> pa.Table:
+        ids = group["doc_id"].to_numpy()
+        sketch = np.stack([group[c].to_numpy() for c in SKETCH], axis=1).view(np.uint8)
+        signs = np.unpackbits(sketch, axis=1).astype(np.float32) * 2 - 1
+        lowest = smallest_reachable(signs @ signs.T >= SKETCH_BITS - 2 * bits, ids)
+        return pa.table({"a": pa.array(ids[ids != lowest], pa.int64()), "b": pa.array(lowest[ids != lowest], pa.int64())})
+
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    tied = (
+        counted.where(F.col("n") > few)
+        .withColumns({"block": F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+        .groupBy("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+        .applyInArrow(tie, "a long, b long")
+    )
+    return near.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).union(tied)
+
+
 def split_families(families: DataFrame, shared: DataFrame, sizes: DataFrame, percent: int, largest: int = BLOCK_SETS) -> DataFrame:
     """Families (node, component_id) of which those with more than ``largest`` members keep together only what can be similar.
 
@@ -271,10 +302,7 @@ def split_families(families: DataFrame, shared: DataFrame, sizes: DataFrame, per
     members = families.join(large, "component_id", "left_semi").select(F.col("node").alias("doc_id"))
     sketched = sizes.join(members, "doc_id", "left_semi").select("doc_id", *SKETCH).distinct()
     one = stored(shared.select("key", "doc_id").join(sketched, "doc_id"), "sketched-keys")
-    two = one.toDF(*[f"{c}_2" for c in one.columns])
-    different = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SKETCH), F.lit(0))
-    near = one.join(two, (F.col("key") == F.col("key_2")) & (F.col("doc_id") < F.col("doc_id_2")) & (different <= most_different_bits(percent)))
-    split = connected_components(near.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")))
+    split = connected_components(near_sketches(one, most_different_bits(percent)))
     return families.join(large, "component_id", "left_anti").select("node", "component_id").union(split)
 
 

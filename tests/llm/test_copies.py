@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from driftwood.llm.passages import remove_passages
-from driftwood.llm.similar import SKETCH, KeyPlan, similar_documents, sketches, split_families
+from driftwood.llm.similar import SKETCH, KeyPlan, near_sketches, similar_documents, sketches, split_families
 from driftwood.llm.vectors import near_vectors
 
 
@@ -144,3 +144,16 @@ def test_near_vectors_that_share_a_direction(spark):
     frame = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
     found = np.array([r.n_links for r in near_vectors(frame).orderBy("vec_id").collect()])
     assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
+
+
+def test_a_key_of_many_near_copies_gives_few_edges(spark):
+    """Near copies that share a key are tied by about one edge each, and unlike documents with that key stay apart."""
+    rng = np.random.default_rng(5)
+    near, far = rng.bytes(32), rng.bytes(32)
+    flip = lambda sketch, bit: (int.from_bytes(sketch, "little") ^ (1 << bit)).to_bytes(32, "little")
+    rows = [(7, number, *np.frombuffer(flip(near if number < 200 else far, number % 200), dtype=np.int64).tolist()) for number in range(230)]
+    keys = spark.createDataFrame(rows, ", ".join(f"{n} long" for n in ("key", "doc_id", *SKETCH)))
+    edges = {tuple(r) for r in near_sketches(keys, bits=10).collect()}
+    assert edges == {(n, 0) for n in range(1, 200)} | {(n, 200) for n in range(201, 230)}
+    few = near_sketches(keys.where("doc_id between 195 and 204"), bits=10).collect()
+    assert {r.a // 200 == r.b // 200 for r in few} == {True} and len(few) == 20
