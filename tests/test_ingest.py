@@ -104,3 +104,13 @@ def test_embedding_query(spark, sf0001):
     rows = emb.collect()
     assert len(rows) == n
     assert all(len(r.embedding) == 384 and abs(np.linalg.norm(r.embedding) - 1) < 1e-5 for r in rows[:50])
+
+
+def test_a_filter_on_decoded_messages_parses_each_message_once(spark):
+    from driftwood.sources.tables import SCHEMAS
+    from driftwood.streaming.jobs import classify_messages
+
+    failing = classify_messages(decode_messages(spark.createDataFrame([], SCHEMAS["event_messages"]).repartition(1))).where("status <> 'valid'")
+    plan = failing._jdf.queryExecution().optimizedPlan().toString()
+    # A whole value is read in two ways.
+    assert 1 <= plan.lower().count("json") <= 6
